@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_dir
+from ..session import materialize, scratch_dir
 
 MAX_ROUNDS = 200
 
@@ -29,8 +29,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
+    ).filter(F.col("src") != F.col("dst")).distinct().transform(materialize)
+    labels = labels.transform(materialize)
     for _ in range(MAX_ROUNDS):
         offered = both.join(labels, both.src == labels.id).select(
             F.col("dst").alias("id"), F.col("label")
@@ -39,7 +39,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         parent = merged.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
         jumped = merged.join(parent, merged.label == parent.pid, "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
+        ).transform(materialize)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -62,7 +62,7 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "index") -> DataFr
     ranged = (
         df.repartitionByRange(parts, order_col)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = {}, 0

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ..functions.distances import canonical_metric, distance, euclidean_lower_bound_factor
 from ..functions.vectors import valid_vector
-from ..session import scratch_dir
+from ..session import materialize, scratch_dir
 
 # A probe-side table up to this many rows is broadcast to the index side,
 # so the (large) index is scanned in place instead of being shuffled.
@@ -316,7 +316,7 @@ def search(
     q = q.withColumn("cells", _cell_list_udf(index)(F.col("qt"), F.col("qvec"))).drop("qt")
     if checkpoint and exact:
         scratch_dir(q.sparkSession)
-        q = q.checkpoint(eager=True)
+        q = q.transform(materialize)
     n_q = q.count() if checkpoint else BROADCAST_PROBE_ROWS + 1
 
     dist = distance(index.metric, F.col("qvec"), F.col("nvec"), dim, index.p)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MODEL_DIR_CONF = "tablelearn.model.dir"
 
@@ -124,3 +125,19 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
             else:
                 h.update(f"{st.getLen()}:{st.getModificationTime()}".encode())
     return h.hexdigest()[:16]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()``, but the result is planned from
+    its real file sizes. A checkpointed plan keeps the size estimate of the
+    plan it replaced, and in iterative jobs (join, checkpoint, join again)
+    those estimates compound until planning itself becomes the bottleneck.
+    Every call writes a new folder, so readers of earlier results are never
+    disturbed.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
