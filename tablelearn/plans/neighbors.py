@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.distances import distance, kernel
 from ..functions.vectors import valid_vector
 from ..operators.neighbors import CellIndex, build_index, search, vote
+from ..operators.quantized import product_quantized, scalar_quantized
 from ..session import fingerprint, path_exists, store_dir
 from ..sources.tables import read_table, table_path
 
@@ -76,6 +77,33 @@ def knn_join_ivfflat(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Product quantiser layout for the 8-long point vectors: one codebook per coordinate.
+PQ_SUBVECTORS = 8
+
+
+def _store_path(spark: SparkSession, folder: str, name: str) -> str:
+    fp = fingerprint(spark, table_path(folder, "points"))
+    return f"{store_dir(spark)}/indexes/{fp}/{name}"
+
+
+def knn_join_ivfsq(spark: SparkSession, folder: str) -> DataFrame:
+    """Five nearest points through the cells, ranked on 8-bit scalar-quantised residuals."""
+    idx = scalar_quantized(point_index(spark, folder), bits=8, path=_store_path(spark, folder, "sq8"))
+    return _as_join(
+        search(idx, read_table(spark, folder, "probes"), "probe_id", "coords", K, exact=False)
+    )
+
+
+def knn_join_ivfpq(spark: SparkSession, folder: str) -> DataFrame:
+    """Five nearest points through the cells, ranked on product-quantised residual codes."""
+    idx = product_quantized(
+        point_index(spark, folder), m=PQ_SUBVECTORS, path=_store_path(spark, folder, f"pq{PQ_SUBVECTORS}")
+    )
+    return _as_join(
+        search(idx, read_table(spark, folder, "probes"), "probe_id", "coords", K, exact=False)
+    )
+
+
 def knn_join_by_metric(spark: SparkSession, folder: str) -> DataFrame:
     """Exact five nearest points under each non-Euclidean metric, stacked."""
     probes = read_table(spark, folder, "probes")

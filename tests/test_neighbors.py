@@ -46,3 +46,41 @@ def test_ivfflat_recall_and_full_probe(spark, sf_mid):
     assert len({(r.probe_id, r.point_id) for r in approx}) == len(approx)
     recall = sum((r.probe_id, r.point_id) in exact for r in approx) / len(exact)
     assert recall >= 0.95
+
+
+def _recall_and_error(spark, folder, job):
+    import pandas as pd
+
+    from tablelearn.plans import neighbors as N
+
+    exact = N.knn_join_exact(spark, folder).toPandas()
+    got = job(spark, folder).toPandas()
+    pts = pd.read_parquet(f"{folder}/points.parquet").set_index("point_id")
+    prb = pd.read_parquet(f"{folder}/probes.parquet").set_index("probe_id")
+    e = exact.groupby("probe_id").point_id.apply(set)
+    g = got.groupby("probe_id").point_id.apply(set)
+    recall = np.mean([len(e[p] & g.get(p, set())) / len(e[p]) for p in e.index])
+    true = np.array([
+        np.linalg.norm(np.array(prb.coords[r.probe_id]) - np.array(pts.coords[r.point_id]))
+        for r in got.itertuples()
+    ])
+    assert got.groupby("probe_id").point_id.nunique().equals(got.groupby("probe_id").size())
+    assert got.groupby("probe_id").size().max() <= 5
+    return recall, np.abs(got.distance.to_numpy() - true), true
+
+
+def test_ivfsq_recall_and_decoded_distance(spark, sf_mid):
+    from tablelearn.plans import neighbors as N
+
+    recall, err, true = _recall_and_error(spark, sf_mid, N.knn_join_ivfsq)
+    assert recall >= 0.9
+    # 8-bit codes over each cell's range: almost every distance within 5 % or 0.05.
+    assert np.mean((err > 0.05) & (err > 0.05 * true)) <= 0.05
+
+
+def test_ivfpq_recall_and_approximate_distance(spark, sf_mid):
+    from tablelearn.plans import neighbors as N
+
+    recall, err, true = _recall_and_error(spark, sf_mid, N.knn_join_ivfpq)
+    assert recall >= 0.8
+    assert np.mean(err > 0.25 * true) <= 0.02
