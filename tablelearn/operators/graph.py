@@ -1,11 +1,14 @@
 """Graph building blocks on edge tables: connected components and dense numbering.
 
-Connected components use min-label propagation with pointer jumping: each
-round every vertex takes the smallest label among itself and its neighbours,
-then jumps to its label's label. Each round is two joins and a grouped
-minimum; the label table is checkpointed every round so lineage stays short.
-The number of rounds grows with the logarithm of the graph's diameter
-rather than with the diameter.
+Connected components contract the graph round by round (hash-to-min with
+pointer jumping): every vertex points at the smallest id among itself and
+its neighbours, pointer jumping over that (vertex-sized) table sends each
+vertex to the root of its pointer chain, and the edges are relabelled to
+those roots, with self-loops and repeats dropped. Each group that collapses
+into one root is connected, so components are preserved; dense groups
+collapse in the first round, and the edge table shrinks every round until
+it is empty. Every intermediate table is written and read back, so lineage
+stays one step long.
 """
 
 from __future__ import annotations
@@ -16,6 +19,21 @@ from pyspark.sql import functions as F
 from ..session import materialize, scratch_dir
 
 MAX_ROUNDS = 200
+MAX_JUMPS = 64
+
+
+def _jump(ptr: DataFrame) -> DataFrame:
+    """Follow (v, p) pointers to their roots; pointers only ever decrease."""
+    for _ in range(MAX_JUMPS):
+        nxt = ptr.alias("x").join(ptr.alias("y"), F.col("x.p") == F.col("y.v"), "left").select(
+            F.col("x.v").alias("v"),
+            F.coalesce(F.col("y.p"), F.col("x.p")).alias("p"),
+            (F.coalesce(F.col("y.p"), F.col("x.p")) != F.col("x.p")).alias("moved"),
+        ).transform(materialize)
+        ptr = nxt.select("v", "p")
+        if nxt.filter("moved").limit(1).count() == 0:
+            break
+    return ptr
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
@@ -24,28 +42,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     ``vertices`` has column ``id_col``; ``edges`` has ``src`` and ``dst``
     (either direction suffices).
     """
-    spark = vertices.sparkSession
-    scratch_dir(spark)
-    labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct().transform(materialize)
-    labels = labels.transform(materialize)
+    scratch_dir(vertices.sparkSession)
+    e = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).filter(
+        F.col("a") != F.col("b")
+    ).distinct().transform(materialize)
+    maps = []
     for _ in range(MAX_ROUNDS):
-        offered = both.join(labels, both.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("label")
-        )
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = merged.join(parent, merged.label == parent.pid, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        ).transform(materialize)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        if e.limit(1).count() == 0:
             break
+        # With a < b on every edge, the smallest closed neighbour of b is at
+        # most a; a vertex that is only ever a smaller end keeps itself.
+        ptr = e.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("p")).transform(materialize)
+        ptr = _jump(ptr)
+        maps.append(ptr)
+        pa = ptr.select(F.col("v").alias("a"), F.col("p").alias("pa"))
+        pb = ptr.select(F.col("v").alias("b"), F.col("p").alias("pb"))
+        ra = F.coalesce(F.col("pa"), F.col("a"))
+        rb = F.coalesce(F.col("pb"), F.col("b"))
+        e = e.join(pa, "a", "left").join(pb, "b", "left").select(
+            F.least(ra, rb).alias("a"), F.greatest(ra, rb).alias("b")
+        ).filter(F.col("a") != F.col("b")).distinct().transform(materialize)
+    labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
+    for ptr in maps:
+        labels = labels.join(ptr, labels.label == ptr.v, "left").select(
+            "id", F.coalesce(F.col("p"), F.col("label")).alias("label")
+        ).transform(materialize)
     return labels.withColumnRenamed("id", id_col).withColumnRenamed("label", "component")
 
 
