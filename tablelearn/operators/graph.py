@@ -18,22 +18,18 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, scratch_dir
 
-MAX_ROUNDS = 200
-MAX_JUMPS = 64
-
 
 def _jump(ptr: DataFrame) -> DataFrame:
     """Follow (v, p) pointers to their roots; pointers only ever decrease."""
-    for _ in range(MAX_JUMPS):
+    while True:
         nxt = ptr.alias("x").join(ptr.alias("y"), F.col("x.p") == F.col("y.v"), "left").select(
             F.col("x.v").alias("v"),
             F.coalesce(F.col("y.p"), F.col("x.p")).alias("p"),
             (F.coalesce(F.col("y.p"), F.col("x.p")) != F.col("x.p")).alias("moved"),
         ).transform(materialize)
         ptr = nxt.select("v", "p")
-        if nxt.filter("moved").limit(1).count() == 0:
-            break
-    return ptr
+        if nxt.filter("moved").isEmpty():
+            return ptr
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
@@ -47,9 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         F.col("a") != F.col("b")
     ).distinct().transform(materialize)
     maps = []
-    for _ in range(MAX_ROUNDS):
-        if e.limit(1).count() == 0:
-            break
+    while not e.isEmpty():
         # With a < b on every edge, the smallest closed neighbour of b is at
         # most a; a vertex that is only ever a smaller end keeps itself.
         ptr = e.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("p")).transform(materialize)
