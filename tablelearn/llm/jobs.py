@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, line_dedup, packing, quality_rules, simhash
+from . import bpe, line_dedup, packing, quality_rules, simhash, suffix_tree
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut and packed into sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), size=1024)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model and word-frequency score of every document; about a tenth is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return suffix_tree.score_texts(table(spark, folder, "documents"), held_out)
