@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, line_dedup, packing, quality_rules, simhash, suffix_tree
+from . import bpe, co_training, language_id, line_dedup, packing, quality_rules, simhash, suffix_tree
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,19 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model and word-frequency score of every document; about a tenth is kept out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return suffix_tree.score_texts(table(spark, folder, "documents"), held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language and language spans of every document; a third is kept out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    counts = language_id.learn(docs.filter(~held_out))
+    found = language_id.with_language(docs.select("doc_id", held_out.alias("held_out"), "text"), counts)
+    return found.drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by co-training; a toxic document is not a good one."""
+    labels = table(spark, folder, "labels")
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return co_training.score_quality(table(spark, folder, "documents"), good, metadata=["source", "lang"])
