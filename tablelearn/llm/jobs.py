@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, co_training, language_id, line_dedup, packing, quality_rules, simhash, suffix_tree
+from . import bpe, co_training, language_id, line_dedup, nn_descent, packing, quality_rules, simhash, suffix_tree
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels")
     good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
     return co_training.score_quality(table(spark, folder, "documents"), good, metadata=["source", "lang"])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nn_descent.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
