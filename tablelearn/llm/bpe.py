@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from .batches import bound_batches
+
 #: Split pattern of the published byte-level vocabularies. The class of white space is spelled
 #: out because regular-expression libraries differ on control characters.
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -233,7 +235,7 @@ class Encoder:
     ``encode_part`` gives the ids of a text that starts where a piece starts.
     """
 
-    def __init__(self, encode_part: Callable[[str], list[int]], max_words: int = 1_000_000):
+    def __init__(self, encode_part: Callable[[str], list[int]], max_words: int = 400_000):
         self.encode_part = encode_part
         self.max_words = max_words
         self.words = _Words(self)
@@ -335,6 +337,7 @@ def encoder_udf(spark, ranks_path: str):
     ``ranks_path`` is a ``.tiktoken`` file that the driver can open; a vocabulary has a fixed
     size and is sent to the executors once.
     """
+    bound_batches(spark)
     vocabulary = spark.sparkContext.broadcast(ranks_from_tiktoken(ranks_path))
 
     @F.arrow_udf(ArrayType(IntegerType()))

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from .batches import bound_batches
+
 BUCKETS = (1 << 22) - 1
 PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>-_"
 SCORES = StructType([StructField(n, DoubleType()) for n in ("text_score", "page_score", "quality_score")])
@@ -152,6 +154,7 @@ def score_quality(
     unlabelled, and an id labelled both ways is bad. Null texts are empty. With
     no labels of either class all scores are near 0.5.
     """
+    bound_batches(docs.sparkSession)
     pages = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
         F.array(*(F.col(c).cast("string") for c in metadata)).cast("array<string>").alias("page"),

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from .batches import bound_batches
+
 #: First code points of ranges by script; a range ends where the next begins.
 SCRIPTS = (
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -37,8 +39,9 @@ def letters_of(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
-def script_of(letters: str) -> str:
-    point = ord(letters[0])
+@lru_cache(maxsize=10_000)
+def script_of(letter: str) -> str:
+    point = ord(letter)
     return next(name for start, name in reversed(SCRIPTS) if start <= point)
 
 
@@ -52,22 +55,22 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     words: defaultdict[str, Counter] = defaultdict(Counter)
 
     def counted() -> pa.RecordBatch:
-        rows: Counter = Counter()
+        rows: list[tuple[str, str, int]] = []
         for lang, found in words.items():
+            features: defaultdict[str, int] = defaultdict(int)
             for word, n in found.items():
                 if letters := letters_of(word):
-                    rows[lang, "script " + script_of(letters)] += n
+                    features["script " + script_of(letters[0])] += n
                     for gram in trigrams(letters):
-                        rows[lang, gram] += n
-        langs, features = zip(*rows) if rows else ((), ())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(features, pa.string()), pa.array(rows.values(), pa.int64())], ["lang", "feature", "n"]
-        )
+                        features[gram] += n
+            rows += [(lang, feature, n) for feature, n in features.items()]
+        columns = zip(zip(*rows) if rows else [()] * 3, (pa.string(), pa.string(), pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["lang", "feature", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
             words[lang.as_py()].update(text.as_py().split())
-            if sum(map(len, words.values())) > 400_000:
+            if sum(map(len, words.values())) > 250_000:
                 yield counted()
                 words.clear()
     yield counted()
@@ -80,40 +83,43 @@ class Model:
         self.langs = sorted(counts)
         self.switch = switch
         grams = {f for c in counts.values() for f in c if len(f) == 3}
-        self.scores = {g: np.empty(len(self.langs)) for g in grams}
-        self.unseen = np.empty(len(self.langs))
-        scripts = {f for c in counts.values() for f in c if len(f) > 3}
-        self.barred = {f: np.zeros(len(self.langs)) for f in scripts}
+        # Row 0 is for trigrams and scripts never seen.
+        self.gram = {g: at for at, g in enumerate(sorted(grams), 1)}
+        self.scores = np.empty((len(grams) + 1, len(self.langs)))
+        scripts = sorted({f for c in counts.values() for f in c if len(f) > 3})
+        self.script = {f: at for at, f in enumerate(scripts, 1)}
+        self.barred = np.zeros((len(scripts) + 1, len(self.langs)))
         for at, lang in enumerate(self.langs):
             found = counts[lang]
             total = math.log(sum(n for f, n in found.items() if len(f) == 3) + 0.5 * (len(grams) + 1))
-            for gram in grams:
-                self.scores[gram][at] = math.log(found.get(gram, 0) + 0.5) - total
-            self.unseen[at] = math.log(0.5) - total
+            self.scores[:, at] = math.log(0.5) - total
+            for gram, row in self.gram.items():
+                self.scores[row, at] = math.log(found.get(gram, 0) + 0.5) - total
             letters = sum(found.get(f, 0) for f in scripts)
-            for f in scripts:
+            for f, row in self.script.items():
                 if found.get(f, 0) < least_script * letters:
-                    self.barred[f][at] = -1e3
+                    self.barred[row, at] = -1e3
         self.row_of: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
         """Forget words; row 0 is for those without a letter, which fit any language."""
         self.row_of.clear()
-        self.table = np.zeros((1 << 16, len(self.langs)))
-        self.used = 1
-
-    def add(self, word: str) -> int:
-        letters = letters_of(word)
-        row = 0
-        if letters:
-            row, self.used = self.used, self.used + 1
-            if row == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            total = sum(self.scores.get(g, self.unseen) for g in trigrams(letters))
-            self.table[row] = total + self.barred.get("script " + script_of(letters), 0.0)
-        self.row_of[word] = row
-        return row
+        self.table = np.zeros((1, len(self.langs)))
+
+    def add(self, words: set[str]) -> None:
+        """Score words not seen before, all at once."""
+        grams, starts, scripts, rows = [], [], [], len(self.table)
+        for word in words:
+            letters = letters_of(word)
+            self.row_of[word] = rows + len(starts) if letters else 0
+            if letters:
+                starts.append(len(grams))
+                scripts.append(self.script.get("script " + script_of(letters[0]), 0))
+                grams += [self.gram.get(g, 0) for g in trigrams(letters)]
+        if starts:
+            scores = np.add.reduceat(self.scores[grams], starts, axis=0) + self.barred[scripts]
+            self.table = np.concatenate([self.table, scores])
 
     def path(self, scores: np.ndarray) -> np.ndarray:
         """The language of each word on the best path."""
@@ -123,37 +129,38 @@ class Model:
         ahead = np.concatenate([np.zeros((1, scores.shape[1])), ahead])
         if (ahead - np.minimum.accumulate(ahead)).max() <= self.switch:
             return np.full(len(scores), best)
-        total, came = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int32)
-        stay = np.arange(scores.shape[1])
-        for at, score in enumerate(scores):
-            top = int(total.argmax())
-            moved = total[top] - self.switch > total
-            came[at] = np.where(moved, top, stay)
-            total = np.where(moved, total[top] - self.switch, total) + score
-        path = np.empty(len(scores), np.int32)
-        lang = int(total.argmax())
-        for at in range(len(scores) - 1, -1, -1):
-            path[at] = lang
-            lang = came[at, lang]
-        return path
-
-    def label(self, text: str | None) -> tuple[str, float, list[dict]]:
-        words = (text or "").split()
-        rows = np.array([self.row_of.get(w) if w in self.row_of else self.add(w) for w in words], np.int64)
-        if not self.langs or not rows.any():
-            found = UNKNOWN, 0.0, []
-        else:
-            path = self.path(self.table[rows])
-            share = np.bincount(path[rows > 0], minlength=len(self.langs)) / np.count_nonzero(rows)
-            starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
-            spans = [
-                {"first_word": int(a), "n_words": int(n), "lang": self.langs[path[a]]}
-                for a, n in zip(starts, np.diff(np.r_[starts, len(path)]))
-            ]
-            found = self.langs[int(share.argmax())], float(share.max()), spans
-        if self.used > 500_000:
+        total, came = [0.0] * scores.shape[1], []
+        for score in scores.tolist():
+            least = max(total) - self.switch
+            top = total.index(max(total))
+            came.append([at if t >= least else top for at, t in enumerate(total)])
+            total = [max(t, least) + s for t, s in zip(total, score)]
+        lang, path = total.index(max(total)), []
+        for before in reversed(came):
+            path.append(lang)
+            lang = before[lang]
+        return np.array(path[::-1])
+
+    def label(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
+        split = [(text or "").split() for text in texts]
+        if len(self.row_of) > 250_000:
             self.clear()
-        return found
+        if self.langs:
+            self.add(set().union(*split) - self.row_of.keys())
+        return [self._label(words) for words in split]
+
+    def _label(self, words: list[str]) -> tuple[str, float, list[dict]]:
+        rows = np.fromiter(map(self.row_of.__getitem__, words), np.int64, len(words)) if self.langs else np.array([], int)
+        if not rows.any():
+            return UNKNOWN, 0.0, []
+        path = self.path(self.table[rows])
+        share = np.bincount(path[rows > 0], minlength=len(self.langs)) / np.count_nonzero(rows)
+        starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
+        spans = [
+            {"first_word": int(a), "n_words": int(n), "lang": self.langs[path[a]]}
+            for a, n in zip(starts, np.diff(np.r_[starts, len(path)]))
+        ]
+        return self.langs[int(share.argmax())], float(share.max()), spans
 
 
 @lru_cache(maxsize=1)
@@ -187,12 +194,13 @@ def with_language(docs: DataFrame, counts: dict[str, dict[str, int]], text: str
     ``lang_pred`` has the most words with letters, ``score`` is their share. Texts
     without letters and null texts are ``und`` with score 0.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast((counts, switch))
 
     @F.arrow_udf(RESULT)
     def label(texts: pa.Array) -> pa.Array:
         found = _worker_model(model)
-        lang, score, spans = zip(*(found.label(t.as_py()) for t in texts)) if len(texts) else ((), (), ())
+        lang, score, spans = zip(*found.label(texts.to_pylist())) if len(texts) else ((), (), ())
         kind = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("lang", pa.string())]))
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, kind)], RESULT.names)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..session import materialize
+from .batches import bound_batches
 
 WINDOW = 3
 SPAN = StructType([StructField("first", IntegerType()), StructField("last", IntegerType())])
@@ -61,6 +62,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     ``removed_lines`` (replaced if it exists) counts the lines cut. Rows alike in
     id and text are one document, so the first of its passages stays in each.
     """
+    bound_batches(docs.sparkSession)
     keyed = docs.select(
         F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"),
         F.xxhash64(F.col(text).cast("string")).alias("digest"),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .batches import bound_batches
 from .bpe import SPLIT_PATTERN, Encoder, ranks_from_tokenizer_json
 
 
@@ -245,6 +246,7 @@ def pack_documents(
     only that. Each row counts as a document of its own, also under a repeated id.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = tokenizer_json or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = spark.sparkContext.broadcast(ranks_from_tokenizer_json(path))
     kind = docs.schema[doc_id].dataType.simpleString()

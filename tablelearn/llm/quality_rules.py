@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+from .batches import bound_batches
+
 #: Up to so many bytes: lowest and highest ratio of ordinary prose, with room on both sides.
 BANDS = ((256, 0.9, 2.6), (1024, 1.15, 3.2), (4096, 1.3, 3.8), (1 << 62, 1.4, 5.0))
 CHUNK_BYTES = 4096
@@ -87,6 +89,7 @@ def with_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     words or more than half of them in repeated three-word windows; ``kept``
     also asks for the whole text and four fifths of its chunks in their bands.
     """
+    bound_batches(docs.sparkSession)
     row = docs.select(F.struct("*").alias("row"), text_measures(F.col(text).cast("string")).alias("m"))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in MEASURES.names]
     return row.select(*kept, *(F.col("m").getField(n).alias(n) for n in MEASURES.names))

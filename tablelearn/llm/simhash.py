@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType
 
 from ..operators.graph import connected_components
 from ..session import materialize
+from .batches import bound_batches
 
 SEED = 42
 BYTES = 8
@@ -121,6 +122,7 @@ def near_duplicates(
     within ``max_bits`` bits; null ids only stand for a group of null ids. Texts
     without words have fingerprint 0 and are linked like others.
     """
+    bound_batches(docs.sparkSession)
     marked = docs.select(
         F.col(doc_id).alias("doc_id"), fingerprint_udf(shingle)(F.col(text).cast("string")).alias("print")
     ).transform(materialize)
