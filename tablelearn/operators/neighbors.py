@@ -25,6 +25,7 @@ across tasks by the join, not held in one group.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
@@ -36,7 +37,7 @@ from pyspark.sql import types as T
 
 from ..functions.distances import canonical_metric, distance, euclidean_lower_bound_factor
 from ..functions.vectors import valid_vector
-from ..session import materialize, scratch_dir
+from ..session import materialize, path_exists, read_text_file, scratch_dir, write_text_file
 
 # A probe-side table up to this many rows is broadcast to the index side,
 # so the (large) index is scanned in place instead of being shuffled.
@@ -177,8 +178,20 @@ def build_index(
     path: str | None = None,
     seed: int = 0,
 ) -> CellIndex:
-    """Assign valid points to cells; optionally write the index table to ``path``."""
+    """Assign valid points to cells; with ``path``, save the index there or load the one it holds.
+
+    ``path`` must name the points and all settings, since a saved index is
+    taken as it is. Every build writes a folder of its own and is named in
+    ``current`` when complete, so files that a search reads never change.
+    """
     spark = points.sparkSession
+    if path and path_exists(spark, f"{path}/current"):
+        build = f"{path}/{read_text_file(spark, f'{path}/current')}"
+        rows = spark.read.parquet(f"{build}/centres").orderBy("cell").collect()
+        centres = np.array([r["centre"] for r in rows], dtype=float).reshape(-1, dim)
+        return _bounded_index(
+            spark.read.parquet(f"{build}/points"), centres, dim, canonical_metric(metric), p, id_col, payload
+        )
     metric = canonical_metric(metric)
     base = points.filter(valid_vector(vec_col, dim)).select(
         F.col(id_col).alias("id"), F.col(vec_col).alias("vec"), *payload
@@ -199,10 +212,20 @@ def build_index(
         *payload,
     )
     if path:
-        assigned.repartition("cell").sortWithinPartitions("cell", "id").write.mode(
-            "overwrite"
-        ).parquet(path)
-        assigned = spark.read.parquet(path)
+        name = uuid.uuid4().hex
+        build = f"{path}/{name}"
+        assigned.repartition("cell").sortWithinPartitions("cell", "id").write.parquet(f"{build}/points")
+        assigned = spark.read.parquet(f"{build}/points")
+        saved = [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
+        spark.createDataFrame(saved, "cell int, centre array<double>").write.parquet(f"{build}/centres")
+        write_text_file(spark, f"{path}/current", name)
+    return _bounded_index(assigned, centres, dim, metric, p, id_col, payload)
+
+
+def _bounded_index(
+    assigned: DataFrame, centres: np.ndarray, dim: int, metric: str, p: float, id_col: str, payload: Sequence[str]
+) -> CellIndex:
+    """The index over assigned points, with the radius and norms that bound each cell."""
     stats = (
         assigned.groupBy("cell")
         .agg(

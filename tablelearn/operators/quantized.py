@@ -19,6 +19,7 @@ inlined as literals.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -65,7 +66,9 @@ def _with_residual(index: CellIndex) -> DataFrame:
 def _write(df: DataFrame, path: str | None) -> DataFrame:
     if not path:
         return df
-    df.write.mode("overwrite").parquet(path)
+    # A folder for each build: earlier searches may still read theirs.
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -85,3 +85,14 @@ def test_ivfpq_recall_and_approximate_distance(spark, sf_mid):
     recall, err, true = _recall_and_error(spark, sf_mid, N.knn_join_ivfpq)
     assert recall >= 0.8
     assert np.mean(err > 0.25 * true) <= 0.02
+
+
+def test_saved_index_is_loaded_and_earlier_searches_stay_readable(spark, sf_small, monkeypatch):
+    from tablelearn.operators import neighbors
+
+    first = N.knn_join_exact(spark, sf_small)
+    monkeypatch.setattr(neighbors, "train_centres", None)  # a second training would fail
+    second = N.knn_join_exact(spark, sf_small)
+    N.knn_join_ivfflat(spark, sf_small).collect()
+    rows = [sorted(map(tuple, found.collect())) for found in (second, first)]
+    assert rows[0] == rows[1] and rows[0]
