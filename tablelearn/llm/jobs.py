@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, co_training, language_id, line_dedup, nn_descent, packing, quality_rules, simhash, suffix_tree
+from . import co_training, language_id, line_dedup, nn_descent, packing, quality_rules, simhash, suffix_tree, token_digest
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,16 +17,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = table(spark, folder, "documents").select(
-        "doc_id", bpe.encoder_udf(spark, ranks)(F.coalesce("text", F.lit(""))).alias("ids")
-    )
-    decoded = encoded.select("*", bpe.decoder_udf(spark, ranks)("ids").alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digest.round_trip_digests(table(spark, folder, "documents"), ranks)
 
 
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
