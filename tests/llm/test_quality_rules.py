@@ -38,6 +38,29 @@ def test_counts_and_verdicts(spark):
     assert kept == set(range(len(ODD), len(ODD) + len(good)))
 
 
+def test_symbols_and_lists_go_and_prose_stays(spark):
+    # Made-up junk: symbols attached to words, and short entries between bars.
+    rng = random.Random(8)
+    words = vocabulary(1, "etaoinshrdlu", 3000)
+    good = [prose(rng, words, rng.randint(80, 2000)) for _ in range(600)]
+    plain = [prose(rng, words, rng.randint(400, 2000)).split() for _ in range(20)]
+    symbols = [" ".join(w + rng.choice(("***", "$$$")) for w in text) for text in plain]
+    lists = [" | ".join(rng.sample(sorted(set(words)), rng.randint(400, 2000))) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(good + symbols + lists)), "doc_id long, text string")
+    found = {r.doc_id: r for r in quality_rules.with_quality(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert sum(found[at].kept for at in range(len(good))) >= 0.97 * len(good)
+    assert not any(found[at].kept for at in range(len(good), len(found)))
+
+
+def test_many_copies_do_not_set_what_is_usual(spark):
+    rng = random.Random(9)
+    words = vocabulary(1, "etaoinshrdlu", 3000)
+    good = [prose(rng, words, rng.randint(80, 2000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(good + good[:1] * 900)), "doc_id long, text string")
+    assert quality_rules.with_quality(docs).filter("doc_id < 300 and kept").count() >= 0.97 * len(good)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality_rules.with_quality(docs).count() == 0
