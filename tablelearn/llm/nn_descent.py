@@ -12,6 +12,7 @@ groups, each with the node's own neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,11 @@ from ..session import materialize
 GROUP = 48
 
 
+def beam_for(nodes: int) -> int:
+    """Nodes to keep for each query: the wider the choice, the more of them a search needs to find the true neighbours."""
+    return max(192, math.ceil(192 * math.sqrt(nodes / 20_000)))
+
+
 @F.arrow_udf(BinaryType())
 def packed_vector(vector: pa.Array) -> pa.Array:
     """A vector as little-endian doubles; null if it is null, zero or holds a value that is no finite number."""
@@ -112,7 +118,7 @@ def _neighbours_in_order(vectors: DataFrame, k: int, projection: int, width: int
     return ordered.select("node", "vec").mapInArrow(blocks, "src long, dst long, dist double")
 
 
-def build_graph(vectors: DataFrame, k: int = 16, least_change: float = 0.01, starts: int = 3) -> DataFrame:
+def build_graph(vectors: DataFrame, k: int = 32, least_change: float = 0.01, starts: int = 3) -> DataFrame:
     """(src, dst, dist): about the ``k`` nearest other nodes of each node of ``vectors`` (node, vec).
 
     Rounds go on until fewer than ``least_change`` of all entries are new.
@@ -147,7 +153,7 @@ def build_graph(vectors: DataFrame, k: int = 16, least_change: float = 0.01, sta
     return graph.drop("fresh")
 
 
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, beam: int = 48, entries: int = 256) -> DataFrame:
+def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, beam: int, entries: int = 256) -> DataFrame:
     """(query, node, dist): the nearest nodes found for each row of ``queries`` (query, vec).
 
     Keeps the ``beam`` nearest nodes of each query and follows the edges of those
@@ -183,12 +189,12 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: in
 
 
 def nearest_neighbours(
-    rows: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", graph_k: int = 16, beam: int = 48,
+    rows: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", graph_k: int = 32, beam: int | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` other rows near each row where ``is_query`` holds.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id. Null ids and vectors that are null, zero or not finite take no
+    smaller id. Without ``beam`` it grows with the table (``beam_for``). Null ids and vectors that are null, zero or not finite take no
     part; of a repeated id one row (the smallest vector) does.
     """
     valid = rows.select(
@@ -203,7 +209,7 @@ def nearest_neighbours(
     asked = valid.filter("asked").select("id", "vec").join(vectors, "vec").select(F.col("id").alias("query_id"), F.col("node").alias("query"), "vec")
     asked = asked.transform(materialize)
     queries = asked.select("query", "vec").distinct().transform(materialize)
-    found = search_graph(build_graph(vectors, graph_k), vectors, queries, k + 1, beam)
+    found = search_graph(build_graph(vectors, graph_k), vectors, queries, k + 1, beam or beam_for(vectors.count()))
     order = Window.partitionBy("query").orderBy("dist", "id")
     near = found.join(copies, "node").withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1).select("query", "id", "dist")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("dist", "id"))
