@@ -113,6 +113,37 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _components(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(print, smallest, component) of each fingerprint of ``marked`` (doc_id, print): its smallest id and its group."""
+    groups = marked.groupBy("print").agg(F.min("doc_id").alias("smallest")).transform(materialize)
+    links = near_links(groups, max_bits).distinct().transform(materialize)
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    roots = connected_components(ends, links).withColumnRenamed("id", "print")
+    # Fingerprints without a near one are their own component.
+    return groups.join(roots, "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
+def one_of_each_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The row of ``docs`` with the smallest id of each near-duplicate group; null ids come last.
+
+    Ids may be null or repeated: a row is told by its id and text, so different
+    texts under one id stay if they are in different groups.
+    """
+    bound_batches(docs.sparkSession)
+    digest = F.coalesce(F.md5(F.col(text).cast("string")), F.lit(""))
+    marked = docs.select(
+        F.col(doc_id).alias("doc_id"), digest.alias("digest"), fingerprint_udf(shingle)(F.col(text).cast("string")).alias("print")
+    ).transform(materialize)
+    row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    kept = marked.join(_components(marked, max_bits).select("print", "component"), "print").groupBy("component").agg(F.min(row).alias("row"))
+    found = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), digest.alias("digest")).join(
+        kept.select("row.*"), F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    )
+    return found.dropDuplicates(["id", "digest"]).select("doc.*")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -126,12 +157,7 @@ def near_duplicates(
     marked = docs.select(
         F.col(doc_id).alias("doc_id"), fingerprint_udf(shingle)(F.col(text).cast("string")).alias("print")
     ).transform(materialize)
-    groups = marked.groupBy("print").agg(F.min("doc_id").alias("smallest")).transform(materialize)
-    links = near_links(groups, max_bits).distinct().transform(materialize)
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    roots = connected_components(ends, links).withColumnRenamed("id", "print")
-    # Fingerprints without a near one are their own component.
-    placed = groups.join(roots, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    placed = _components(marked, max_bits)
     least = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = placed.join(least, "component").select("print", "component_id").transform(materialize)
     return marked.join(named, "print").select(

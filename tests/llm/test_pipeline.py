@@ -31,6 +31,16 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left["near duplicates"])
 
 
+def test_null_and_repeated_ids_keep_their_own_texts(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, vocabulary(5, "etaoinshrdlucm", 3000), 200) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, texts[4]), (1, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (1, texts[5])]
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted((i or 0, t) for i, t in expected)
+
+
 def test_empty_table(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
