@@ -46,5 +46,14 @@ def test_equal_rows_keep_their_text_and_null_ids_are_allowed(spark):
     assert got == [(0, "other\nlines\nhere"), (1, text), (1, text), (2, "")]
 
 
+def test_long_passages_within_lines_go_and_short_ones_stay(spark):
+    passage = " ".join(" ".join(f"word{s}x{i}" for i in range(15)) + "." for s in range(4))
+    phrase = "Well then. So it is. Good day."
+    texts = [f"Begin here. {passage} End one.", f"Start there. {passage} End two.\n{phrase} Some more.", f"Other. {phrase} Last.", passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
+    assert left == {0: (texts[0], 0), 1: (f"Start there. End two.\n{phrase} Some more.", 0), 2: (texts[2], 0), 3: ("", 1)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
