@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import co_training, language_id, line_dedup, nn_descent, packing, quality_rules, simhash, suffix_tree, token_digest
+from . import co_training, filter_audit, language_id, line_dedup, nn_descent, packing, personal_data, quality_rules, simhash, suffix_tree, token_digest
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     return nn_descent.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their orders."""
+    return filter_audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds emails, IP addresses, card and phone numbers."""
+    return personal_data.personal_data(table(spark, folder, "documents"))
