@@ -127,7 +127,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return h.hexdigest()[:16]
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     This cuts lineage like ``checkpoint()``, but the result is planned from
@@ -135,9 +135,14 @@ def materialize(df: DataFrame) -> DataFrame:
     plan it replaced, and in iterative jobs (join, checkpoint, join again)
     those estimates compound until planning itself becomes the bottleneck.
     Every call writes a new folder, so readers of earlier results are never
-    disturbed.
+    disturbed. ``replaces`` is a result of an earlier call that nothing reads
+    any more; its folder is removed once the new one is written.
     """
     spark = df.sparkSession
     path = f"{scratch_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    out._written_to = path
+    if getattr(replaces, "_written_to", None):
+        delete_path(spark, replaces._written_to)
+    return out
