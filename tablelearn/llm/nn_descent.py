@@ -2,8 +2,8 @@
 
 Neighbours of neighbours are likely neighbours. Each round joins every vector to
 the lists it is on and compares the members of each list with each other; a pair
-stays if it beats the farthest neighbour one of them has. Queries start at spread
-entry points and walk the graph to ever nearer vectors.
+stays if it beats the farthest neighbour one of them has. Queries start at their own
+node and at spread entry points and walk the graph to ever nearer vectors.
 
 Equal vectors are one node, so a vector that many rows share costs no more than
 one; its smallest ids are kept for the answers. Long lists are dealt over several
@@ -12,7 +12,6 @@ groups, each with the node's own neighbours.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +25,6 @@ from ..session import materialize
 GROUP = 48
 
 
-def beam_for(nodes: int) -> int:
-    """Nodes to keep for each query: the wider the choice, the more of them a search needs to find the true neighbours."""
-    return max(192, math.ceil(192 * math.sqrt(nodes / 20_000)))
-
-
 @F.arrow_udf(BinaryType())
 def packed_vector(vector: pa.Array) -> pa.Array:
     """A vector as little-endian doubles; null if it is null, zero or holds a value that is no finite number."""
@@ -157,8 +151,9 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: in
     """(query, node, dist): the nearest nodes found for each row of ``queries`` (query, vec).
 
     Keeps the ``beam`` nearest nodes of each query and follows the edges of those
-    not yet followed, both ways, until there are none. ``entries`` nodes, chosen
-    by hash, are where every query starts.
+    not yet followed, both ways, until there are none. Every query starts at
+    ``entries`` nodes, chosen by hash, and at the node with its own id, if there
+    is one: from there its neighbours are near even if they lie far from all others.
     """
     edges = graph.select("src", "dst").union(graph.select(F.col("dst"), F.col("src"))).distinct().transform(materialize)
     start = vectors.orderBy(F.xxhash64("node"), "node").limit(entries).toArrow()
@@ -177,7 +172,9 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: in
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["query", "node", "dist"])
 
     nearest = Window.partitionBy("query").orderBy("dist", "node")
-    found = queries.select("query", "vec").mapInArrow(enter, "query long, node long, dist double").withColumn("followed", F.lit(False)).transform(materialize)
+    own = queries.join(vectors.select("node"), F.col("query") == F.col("node")).select("query", "node", F.lit(0.0).alias("dist"))
+    found = queries.select("query", "vec").mapInArrow(enter, "query long, node long, dist double").union(own).distinct()
+    found = found.withColumn("followed", F.lit(False)).transform(materialize)
     while not found.filter("not followed").isEmpty():
         ahead = found.filter("not followed").join(edges, found.node == edges.src).select("query", F.col("dst").alias("node")).distinct()
         ahead = ahead.join(found.select("query", "node"), ["query", "node"], "left_anti")
@@ -189,12 +186,12 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: in
 
 
 def nearest_neighbours(
-    rows: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", graph_k: int = 32, beam: int | None = None,
+    rows: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", graph_k: int = 32, beam: int = 192,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` other rows near each row where ``is_query`` holds.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id. Without ``beam`` it grows with the table (``beam_for``). Null ids and vectors that are null, zero or not finite take no
+    smaller id. Null ids and vectors that are null, zero or not finite take no
     part; of a repeated id one row (the smallest vector) does.
     """
     valid = rows.select(
@@ -209,7 +206,7 @@ def nearest_neighbours(
     asked = valid.filter("asked").select("id", "vec").join(vectors, "vec").select(F.col("id").alias("query_id"), F.col("node").alias("query"), "vec")
     asked = asked.transform(materialize)
     queries = asked.select("query", "vec").distinct().transform(materialize)
-    found = search_graph(build_graph(vectors, graph_k), vectors, queries, k + 1, beam or beam_for(vectors.count()))
+    found = search_graph(build_graph(vectors, graph_k), vectors, queries, k + 1, beam)
     order = Window.partitionBy("query").orderBy("dist", "id")
     near = found.join(copies, "node").withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1).select("query", "id", "dist")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("dist", "id"))

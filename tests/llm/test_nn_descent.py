@@ -43,6 +43,15 @@ def test_recall_holds_on_more_vectors_without_clusters(spark):
     assert sum(r.vec_id in true[r.query_id] for r in found) >= 0.95 * 10 * len(true)
 
 
+def test_recall_holds_on_separate_clusters(spark):
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(300, 16)) * 1000, 36, axis=0) + rng.normal(size=(10_800, 16))
+    vectors = spark.createDataFrame([(at, v.tolist()) for at, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(8)
+    found = nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10).collect()
+    true = {q: set(np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11].tolist()) for q in range(0, len(x), 100)}
+    assert sum(r.vec_id in true[r.query_id] for r in found) >= 0.95 * 10 * len(true)
+
+
 def test_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(vectors, F.lit(True), k=10).collect()
