@@ -390,36 +390,3 @@ def vote(neigh: DataFrame, label_col: str = "label") -> DataFrame:
     return counts.groupBy("qid").agg(
         F.max_by(F.col(label_col), F.struct(F.col("votes"), -F.col(label_col))).alias("pred_label")
     )
-
-
-def range_search(
-    index: CellIndex,
-    probes: DataFrame,
-    id_col: str,
-    vec_col: str,
-    radius: float,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """All index points within ``radius`` (inclusive) of each valid probe.
-
-    Only cells whose lower bound does not exceed the radius are joined, so the
-    work is proportional to the pairs near each other, not to all pairs.
-    Returns ``(qid, nid, distance, <payload>, <keep>)``.
-    """
-    dim = index.dim
-    q = probes.filter(valid_vector(vec_col, dim)).select(
-        F.col(id_col).alias("qid"), F.col(vec_col).alias("qvec"), *keep
-    )
-    q = q.withColumn("qt", _transform_expr(index.metric, F.col("qvec"), dim)).filter(
-        F.col("qt").isNotNull()
-    )
-    q = q.withColumn("cells", _cell_list_udf(index)(F.col("qt"), F.col("qvec"))).drop("qt")
-    pairs = q.select(
-        "qid", "qvec", *keep, F.explode(F.filter("cells", lambda c: c["lb"] <= F.lit(float(radius)))).alias("c")
-    ).select("qid", "qvec", *keep, F.col("c.cell").alias("cell"))
-    table = index.table.withColumnRenamed("id", "nid").withColumnRenamed("vec", "nvec")
-    joined = pairs.join(table, "cell")
-    dist = distance(index.metric, F.col("qvec"), F.col("nvec"), dim, index.p)
-    return joined.withColumn("distance", dist).filter(F.col("distance") <= F.lit(float(radius))).select(
-        "qid", "nid", "distance", *index.payload, *keep
-    )
