@@ -1,27 +1,27 @@
 """Document quality by co-training: one classifier reads the text, one the page's metadata.
 
-Both are logistic models over present features. In each round, each model labels
-the unlabelled rows that it is most sure about, and the other one learns from
-them too. At the end both are calibrated on labelled rows that neither learned
-from, and a last logistic model combines them.
+Both are logistic models over present features. In each round, each model scores
+all unlabelled documents on Spark, and the other one learns from those that it is
+surest about too. At the end both are calibrated on labelled rows that neither
+learned from, and a last logistic model combines them.
 
-Models are fitted on the driver on a bounded sample (``sample`` labelled rows and
-as many without label, by hash of their id). All documents are scored.
+Models are fitted on the driver, on at most ``sample`` labelled rows (by hash of
+their id) and ``exchanged`` pseudo-labels per round, view and class.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from ..session import materialize
 from .batches import bound_batches
 
 BUCKETS = (1 << 22) - 1
@@ -81,11 +81,18 @@ class Logistic:
             self.weights -= 0.3 * slope / np.sqrt(moved)
             self.bias -= 0.3 * error.sum() / math.sqrt(moved_bias)
 
-    def margin(self, row: np.ndarray) -> float:
-        if not len(self.names):
-            return self.bias
-        at = np.minimum(np.searchsorted(self.names, row), len(self.names) - 1)
-        return self.bias + float(self.weights[at][self.names[at] == row].sum())
+    def margins(self, rows: pa.ListArray) -> np.ndarray:
+        """Margin of each row, given as a list of distinct features."""
+        owner = np.repeat(np.arange(len(rows)), np.diff(rows.offsets.to_numpy()))
+        features = rows.flatten().to_numpy(zero_copy_only=False)
+        if not len(self.names) or not len(features):
+            return np.full(len(rows), self.bias)
+        at = np.minimum(np.searchsorted(self.names, features), len(self.names) - 1)
+        return self.bias + np.bincount(owner, np.where(self.names[at] == features, self.weights[at], 0.0), len(rows))
+
+
+def as_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    return pa.array(rows, pa.list_(pa.int32()))
 
 
 def fit_margins(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -101,37 +108,43 @@ def fit_margins(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.
     return w
 
 
-def sigmoid(x: float) -> float:
-    return 1 / (1 + math.exp(-min(max(x, -30.0), 30.0)))
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 class CoTrained:
-    """The two fitted views, their calibration and their combination."""
+    """The two fitted views, their calibration and their combination.
+
+    ``labelled`` holds the features of each row for both views. After each round
+    but the last, ``surest`` gets this model and returns, for each view, the rows
+    without label that it is surest about: their features for both views and the
+    label, by a key of the row.
+    """
 
-    def __init__(self, labelled: list, labels: np.ndarray, unlabelled: list, rounds: int, sure: float = 0.98, most: float = 0.1):
+    def __init__(self, labelled: list, labels: np.ndarray, surest: Callable[["CoTrained"], list[dict]], rounds: int):
         held = np.arange(len(labels)) % 4 == 3
         learned = np.flatnonzero(~held)
-        extra: list[dict[int, float]] = [{}, {}]
-        for _ in range(rounds + 1):
-            views = []
+        kept_out = [as_lists([labelled[i][view] for i in np.flatnonzero(held)]) for view in (0, 1)]
+        extra: list[dict] = [{}, {}]
+        for turn in range(rounds + 1):
+            self.views = []
             for view in (0, 1):
-                rows = [labelled[i][view] for i in learned] + [unlabelled[i][view] for i in extra[view]]
-                views.append(Logistic(rows, np.array([*labels[learned], *extra[view].values()], float)))
-            for view, other in ((0, 1), (1, 0)):
-                # Sure by its own error on rows it did not learn from, not by the margin's size alone.
-                at = np.array([views[view].margin(labelled[i][view]) for i in np.flatnonzero(held)]).reshape(-1, 1)
-                scale = fit_margins(at, labels[held])
-                chance = np.array([sigmoid(scale[0] * views[view].margin(row[view]) + scale[1]) for row in unlabelled])
-                surest = np.argsort(-np.abs(chance - 0.5), kind="stable")[: int(most * len(unlabelled))]
-                extra[other] |= {int(i): float(chance[i] > 0.5) for i in surest if max(chance[i], 1 - chance[i]) >= sure}
-        self.views = views
-        margins = np.array([[v.margin(labelled[i][k]) for k, v in enumerate(views)] for i in np.flatnonzero(held)]).reshape(-1, 2)
-        self.calibrated = [fit_margins(margins[:, k : k + 1], labels[held]) for k in (0, 1)]
+                rows = [labelled[i][view] for i in learned] + [features[view] for features, _ in extra[view].values()]
+                known = [*labels[learned], *(label for _, label in extra[view].values())]
+                self.views.append(Logistic(rows, np.array(known, float)))
+            # Sure by its own error on rows it did not learn from, not by the margin's size alone.
+            margins = np.column_stack([view.margins(rows) for view, rows in zip(self.views, kept_out)])
+            self.calibrated = [fit_margins(margins[:, k : k + 1], labels[held]) for k in (0, 1)]
+            if turn < rounds and len(labels):
+                for other, found in zip((1, 0), surest(self)):
+                    extra[other] |= found
         self.combined = fit_margins(margins @ np.diag([c[0] for c in self.calibrated]) + [c[1] for c in self.calibrated], labels[held])
 
-    def scores(self, text: np.ndarray, page: np.ndarray) -> tuple[float, float, float]:
-        a, b = (c[0] * v.margin(row) + c[1] for c, v, row in zip(self.calibrated, self.views, (text, page)))
-        return sigmoid(a), sigmoid(b), sigmoid(self.combined @ (a, b, 1.0))
+    def scores(self, text: pa.ListArray, page: pa.ListArray) -> list[np.ndarray]:
+        """Chances of being good by text, by page and by both."""
+        a, b = (c[0] * v.margins(rows) + c[1] for c, v, rows in zip(self.calibrated, self.views, (text, page)))
+        both = self.combined[0] * a + self.combined[1] * b + self.combined[2] if hasattr(self, "combined") else a + b
+        return [sigmoid(a), sigmoid(b), sigmoid(both)]
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -139,44 +152,65 @@ def hashed_text(text: pa.Array) -> pa.Array:
     return pa.array([text_features(t.as_py()) for t in text], pa.list_(pa.int32()))
 
 
-@lru_cache(maxsize=1)
-def _worker_model(model) -> CoTrained:
-    return model.value
+@F.arrow_udf(ArrayType(IntegerType()))
+def hashed_page(page: pa.Array, size: pa.Array) -> pa.Array:
+    return as_lists([page_features(values, n) for values, n in zip(page.to_pylist(), size.to_pylist())])
+
+
+def _scored(model: CoTrained, spark: SparkSession):
+    """Arrow UDF: the model's scores of hashed texts and pages."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf(SCORES)
+    def scores(text: pa.Array, page: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in shared.value.scores(text, page)], SCORES.names)
+
+    return scores("text", "page")
+
+
+def _surest(hashed: DataFrame, unlabelled: DataFrame, model: CoTrained, most: int, sure: float) -> list[dict]:
+    """For each view up to ``most`` rows of each class that it is surest about, copies once."""
+    chances = unlabelled.select("key", _scored(model, hashed.sparkSession).alias("s")).select("key", "s.text_score", "s.page_score")
+    chances = chances.groupBy("key").agg(F.first("text_score").alias("0"), F.first("page_score").alias("1")).transform(materialize)
+    best = None
+    for view in ("0", "1"):
+        for good, chance in ((1.0, F.col(view)), (0.0, 1 - F.col(view))):
+            some = chances.select("key", F.lit(int(view)).alias("view"), F.lit(good).alias("good"), chance.alias("chance"))
+            some = some.filter(F.col("chance") >= sure).orderBy(F.desc("chance"), "key").limit(most)
+            best = some if best is None else best.unionByName(some)
+    best = best.groupBy("key").agg(F.collect_list(F.struct("view", "good")).alias("labels"))
+    found: list[dict] = [{}, {}]
+    for row in hashed.join(F.broadcast(best), "key").dropDuplicates(["key"]).select("key", "text", "page", "labels").toArrow().to_pylist():
+        for label in row["labels"]:
+            found[label["view"]][row["key"]] = ([np.array(row[c], np.int32) for c in ("text", "page")], label["good"])
+    # In order of the keys, so that a fit doesn't depend on the order of rows.
+    return [dict(sorted(some.items())) for some in found]
 
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str], doc_id: str = "doc_id", text: str = "text",
-    good: str = "good", sample: int = 8_000, rounds: int = 3,
+    good: str = "good", sample: int = 8_000, rounds: int = 3, exchanged: int = 400, sure: float = 0.98,
 ) -> DataFrame:
     """(doc_id, text_score, page_score, quality_score, kept) of every document.
 
     ``labels`` has ``doc_id`` and ``good`` (0 or 1); rows with a null there are
-    unlabelled, and an id labelled both ways is bad. Null texts are empty. With
-    no labels of either class all scores are near 0.5.
+    unlabelled, and an id labelled both ways is bad. Null texts are empty. Of
+    repeated ids one row is learned from, and each gets its score. With no labels
+    of either class all scores are near 0.5.
     """
     bound_batches(docs.sparkSession)
-    pages = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
-        F.array(*(F.col(c).cast("string") for c in metadata)).cast("array<string>").alias("page"),
-    )
+    whole = F.col(text).cast("string")
+    page = F.array(*(F.col(c).cast("string") for c in metadata)).cast("array<string>")
+    hashed = docs.select(F.col(doc_id).alias("doc_id"), hashed_text(whole).alias("text"), hashed_page(page, F.length(whole)).alias("page"))
+    hashed = hashed.select("*", F.xxhash64("text", "page").alias("key")).transform(materialize)
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(good).cast("double").alias("good")).dropna().groupBy("doc_id").agg(F.min("good").alias("good"))
-    mixed = pages.select("doc_id", "page", "text").join(known, "doc_id", "left")
     order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample"))
-    rows = []
-    for some in (mixed.filter("good is not null"), mixed.filter("good is null")):
-        chosen = some.select("doc_id", "good").orderBy(order, "doc_id").limit(sample).dropDuplicates(["doc_id"])
-        found = pages.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "page", F.length("text").alias("size"), hashed_text("text").alias("words"))
-        rows.append(sorted(found.toArrow().to_pylist(), key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), str(r["doc_id"]))))
-    seen, unseen = ([(np.array(r["words"], np.int32), page_features(r["page"], r["size"])) for r in some] for some in rows)
-    model = docs.sparkSession.sparkContext.broadcast(CoTrained(seen, np.array([r["good"] for r in rows[0]], float), unseen, rounds))
-
-    @F.arrow_udf(SCORES)
-    def scored(text: pa.Array, page: pa.Array) -> pa.Array:
-        found = _worker_model(model)
-        out = [
-            found.scores(text_features(t), page_features(p.as_py(), None if t is None else len(t)))
-            for t, p in zip((t.as_py() for t in text), page)
-        ]
-        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in (zip(*out) if out else [[]] * 3)], SCORES.names)
-
-    return pages.select("doc_id", scored("text", "page").alias("s")).select("doc_id", "s.*", (F.col("s.quality_score") >= 0.5).alias("kept"))
+    chosen = known.join(hashed.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(sample)
+    rows = hashed.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("key", "text", "page", "good")).alias("row"))
+    rows = sorted(rows.toArrow().to_pylist(), key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), str(r["doc_id"])))
+    seen = [[np.array(r["row"][c], np.int32) for c in ("text", "page")] for r in rows]
+    unlabelled = hashed.join(known, "doc_id", "left_anti")
+    truth = np.array([r["row"]["good"] for r in rows], float)
+    model = CoTrained(seen, truth, lambda model: _surest(hashed, unlabelled, model, exchanged, sure), rounds)
+    scored = hashed.select("doc_id", _scored(model, docs.sparkSession).alias("s"))
+    return scored.select("doc_id", "s.*", (F.col("s.quality_score") >= 0.5).alias("kept"))
