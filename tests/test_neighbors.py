@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.plans import neighbors as N
 from tablelearn.plans import neighbors_sql as S
@@ -41,6 +42,29 @@ def test_exact_search_is_independent_of_cell_count(spark, sf_small):
     assert outs[0] == outs[1] == outs[2]
 
 
+def test_far_points_and_copies_cost_few_visits(spark, monkeypatch):
+    from tablelearn.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "LEAF_POINTS", 40)  # so that the copies fill several leaves
+    rng = np.random.default_rng(3)
+    x = np.r_[rng.normal(0, 1, (3000, 3)), rng.uniform(-200, 200, (60, 3)), np.repeat([[2.0, 0.0, 1.0]], 200, 0)]
+    rows = [(int(i), [float(v) for v in p]) for i, p in enumerate(x)]
+    points = spark.createDataFrame(rows, "id long, at array<double>")
+    index = neighbors.build_index(points, "id", "at", 3, nlist=60)
+    visits, meet = [], neighbors.meet
+    monkeypatch.setattr(neighbors, "meet", lambda hosts, guests: visits.append(guests.count()) or meet(hosts, guests))
+    found = neighbors.search(index, points, "id", "at", 4, apart=(F.col("id"), F.col("id"))).collect()
+    got = {(r.qid, r["rank"]): (r.nid, r.distance) for r in found}
+    assert len(got) == len(found) == 4 * len(x)
+    for i in range(len(x)):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        for rank, j in enumerate(np.lexsort((np.arange(len(x)), d))[:4], 1):
+            assert got[i, rank] == (j, pytest.approx(d[j], abs=1e-12))
+    # Cells of far points have wide radii, which reach the dense part but hold nothing near it.
+    assert sum(visits) < 15 * len(x)
+
+
 def test_ivfflat_recall_and_full_probe(spark, sf_mid):
     exact = {(r.probe_id, r.point_id) for r in N.knn_join_exact(spark, sf_mid).collect()}
     approx = N.knn_join_ivfflat(spark, sf_mid).collect()
