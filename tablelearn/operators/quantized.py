@@ -72,13 +72,21 @@ def _write(df: DataFrame, path: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _blur(index: CellIndex, by_cell: DataFrame) -> np.ndarray:
+    """How far decoded vectors may be off their points, from one (cell, blur) row for each cell."""
+    blur = np.zeros(index.nlist)
+    for r in by_cell.select("cell", "blur").collect():
+        blur[r["cell"]] = r["blur"]
+    return blur * (1.0 + 1e-9)
+
+
 def _decoded_index(index: CellIndex, codes: DataFrame, decode_residual: Column) -> CellIndex:
     table = codes.join(_centres_frame(index), "cell").select(
         "cell", "id",
         F.zip_with("centre", decode_residual, lambda c, r: c + r).alias("vec"),
         *index.payload,
     )
-    return replace(index, table=table)
+    return replace(index, table=table, blur=_blur(index, codes.groupBy("cell").agg(F.max("off").alias("blur"))))
 
 
 def scalar_quantized(index: CellIndex, bits: int = 8, path: str | None = None) -> CellIndex:
@@ -119,7 +127,9 @@ def scalar_quantized(index: CellIndex, bits: int = 8, path: str | None = None) -
         ).alias("vec"),
         *index.payload,
     )
-    return replace(index, table=table)
+    # Rounding moves a component by half a step at most.
+    half = F.sqrt(F.aggregate("step", F.lit(0.0), lambda s, x: s + x * x)) / 2
+    return replace(index, table=table, blur=_blur(index, ranges.select("cell", half.alias("blur"))))
 
 
 def product_quantized(index: CellIndex, m: int | None = None, n_bits: int | None = None,
@@ -142,8 +152,11 @@ def product_quantized(index: CellIndex, m: int | None = None, n_bits: int | None
         book = train_centres(part, "id", "sv", sub, 2**n_bits, seed=seed + j)
         codebooks.append(book)
         bc = spark.sparkContext.broadcast(book)
-        code_cols.append(nearest_centre_udf(bc)(F.slice("res", j * sub + 1, sub))["cell"])
-    codes = _write(res.select("cell", "id", F.array(*code_cols).alias("code"), *index.payload), path)
+        code_cols.append(nearest_centre_udf(bc)(F.slice("res", j * sub + 1, sub)))
+    off = F.sqrt(sum((c["cdist"] * c["cdist"] for c in code_cols), F.lit(0.0)))
+    codes = _write(
+        res.select("cell", "id", F.array(*[c["cell"] for c in code_cols]).alias("code"), off.alias("off"), *index.payload), path
+    )
     books = [
         F.array(*[F.array(*[F.lit(float(v)) for v in word]) for word in book]) for book in codebooks
     ]
