@@ -168,10 +168,20 @@ def _scored(model: CoTrained, spark: SparkSession):
     return scores("text", "page")
 
 
-def _surest(hashed: DataFrame, unlabelled: DataFrame, model: CoTrained, most: int, sure: float) -> list[dict]:
+def _unlabelled_scores(hashed: DataFrame, known: DataFrame, model: CoTrained) -> DataFrame:
+    """(key, text_score, page_score) of the documents without a label.
+
+    All documents are scored where they lie, so that only scores and no features are shuffled.
+    An anti-join would be planned below the scoring.
+    """
+    scored = hashed.select("doc_id", "key", _scored(model, hashed.sparkSession).alias("s")).select("doc_id", "key", "s.text_score", "s.page_score")
+    labelled = known.select("doc_id", F.lit(True).alias("labelled"))
+    return scored.join(labelled, "doc_id", "left").filter(F.col("labelled").isNull()).drop("doc_id", "labelled")
+
+
+def _surest(hashed: DataFrame, known: DataFrame, model: CoTrained, most: int, sure: float) -> list[dict]:
     """For each view up to ``most`` rows of each class that it is surest about, copies once."""
-    chances = unlabelled.select("key", _scored(model, hashed.sparkSession).alias("s")).select("key", "s.text_score", "s.page_score")
-    chances = chances.groupBy("key").agg(F.first("text_score").alias("0"), F.first("page_score").alias("1")).transform(materialize)
+    chances = _unlabelled_scores(hashed, known, model).groupBy("key").agg(F.first("text_score").alias("0"), F.first("page_score").alias("1")).transform(materialize)
     best = None
     for view in ("0", "1"):
         for good, chance in ((1.0, F.col(view)), (0.0, 1 - F.col(view))):
@@ -209,8 +219,7 @@ def score_quality(
     rows = hashed.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("key", "text", "page", "good")).alias("row"))
     rows = sorted(rows.toArrow().to_pylist(), key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), str(r["doc_id"])))
     seen = [[np.array(r["row"][c], np.int32) for c in ("text", "page")] for r in rows]
-    unlabelled = hashed.join(known, "doc_id", "left_anti")
     truth = np.array([r["row"]["good"] for r in rows], float)
-    model = CoTrained(seen, truth, lambda model: _surest(hashed, unlabelled, model, exchanged, sure), rounds)
+    model = CoTrained(seen, truth, lambda model: _surest(hashed, known, model, exchanged, sure), rounds)
     scored = hashed.select("doc_id", _scored(model, docs.sparkSession).alias("s"))
     return scored.select("doc_id", "s.*", (F.col("s.quality_score") >= 0.5).alias("kept"))

@@ -2,7 +2,9 @@
 
 import random
 
-from tablelearn.llm.co_training import score_quality
+import numpy as np
+
+from tablelearn.llm.co_training import CoTrained, _unlabelled_scores, score_quality
 
 from .texts import ODD, prose, vocabulary
 
@@ -35,3 +37,13 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, good int")
     assert all(abs(r.quality_score - 0.5) < 0.1 for r in score_quality(docs, none, ["site"]).collect())
     assert score_quality(docs.limit(0), none, ["site"]).count() == 0
+
+
+def test_only_scores_of_unlabelled_documents_are_joined(spark):
+    model = CoTrained([], np.zeros(0), lambda model: [{}, {}], rounds=0)
+    hashed = spark.createDataFrame([(i, [i], [1], i) for i in range(9)], "doc_id long, text array<int>, page array<int>, key long")
+    known = spark.createDataFrame([(i, 1.0) for i in range(4)], "doc_id long, good double")
+    scores = _unlabelled_scores(hashed, known, model)
+    assert sorted(r.key for r in scores.collect()) == [4, 5, 6, 7, 8]
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Join") < plan.index("ArrowEvalPython")
