@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.operators import neighbors
 from tablelearn.plans import neighbors as N
 from tablelearn.plans import neighbors_sql as S
 from tests.conftest import assert_frames_match, run_sql
@@ -120,3 +121,11 @@ def test_saved_index_is_loaded_and_earlier_searches_stay_readable(spark, sf_smal
     N.knn_join_ivfflat(spark, sf_small).collect()
     rows = [sorted(map(tuple, found.collect())) for found in (second, first)]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_metrics_share_the_cells_of_their_space(spark, odd_dir, tmp_path, monkeypatch):
+    trained, train = [], neighbors.train_centres
+    monkeypatch.setattr(neighbors, "train_centres", lambda *a, **k: trained.append(1) or train(*a, **k))
+    monkeypatch.setattr(N, "store_dir", lambda spark: str(tmp_path))
+    found = {m: N.point_index(spark, odd_dir, metric=m) for m in N.METRICS}
+    assert len(trained) == 3 and {m: i.metric for m, i in found.items()} == {m: m for m in N.METRICS}
