@@ -129,3 +129,22 @@ def test_metrics_share_the_cells_of_their_space(spark, odd_dir, tmp_path, monkey
     monkeypatch.setattr(N, "store_dir", lambda spark: str(tmp_path))
     found = {m: N.point_index(spark, odd_dir, metric=m) for m in N.METRICS}
     assert len(trained) == 3 and {m: i.metric for m, i in found.items()} == {m: m for m in N.METRICS}
+
+
+def test_nearest_outside_a_component_skips_its_own_cells(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    at = np.concatenate([rng.normal(centre, 1.0, (300, 3)) for centre in (0.0, 30.0, 70.0)])
+    rows = [(i, i // 300, x.tolist()) for i, x in enumerate(at)]
+    points = spark.createDataFrame(rows, "id long, part long, at array<double>")
+    index = neighbors.build_index(points, "id", "at", 3, nlist=30, payload=("part",))
+    visited = []
+    visit = neighbors._visit
+    monkeypatch.setattr(neighbors, "_visit", lambda index, hosts, visitors, *rest: visited.append(visitors) or visit(index, hosts, visitors, *rest))
+    probes = points.withColumnRenamed("part", "own")
+    found = neighbors.search(index, probes, "id", "at", 1, keep=("own",), apart=(F.col("own"), F.col("part")), nearest_of="own").toPandas()
+    far = np.sqrt(((at[:, None] - at) ** 2).sum(axis=2))
+    for own in range(3):
+        inside = np.arange(900) // 300 == own
+        assert found[found.own == own].distance.min() == pytest.approx(far[inside][:, ~inside].min())
+    # Without bounds, each of the 900 points visits the cells of its own part too, about ten for each.
+    assert sum(v.count() for v in visited) < 4_000
